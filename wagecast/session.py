@@ -48,3 +48,26 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, grouped maps).
+
+    Zips the package once per Spark context and adds it with addPyFile, so
+    executors on other machines load the same code as the driver.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_wagecast_shipped", False):
+        return
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="wagecast-pkg-"), "wagecast.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("wagecast", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    sc._wagecast_shipped = True
