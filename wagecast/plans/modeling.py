@@ -81,13 +81,28 @@ def fit_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.scale_table(spark)
 
 
-def _prepared_splits(spark, data_dir):
-    """(split rows with engineered features, preprocessing fitted on the train split)."""
+def _prepared_splits(spark, data_dir, staged: bool = False):
+    """(split rows with engineered features, preprocessing fitted on the train split).
+
+    With ``staged`` only batches that pass every ingestion rule are used, as
+    the production pipeline trains on what ingestion loaded.
+    """
     def build():
-        rows = split_rows(cleaned_features(spark, data_dir)).cache()
+        postings = read_table(spark, data_dir, "job_postings")
+        if staged:
+            postings = staged_postings(postings)
+        rows = split_rows(CL.engineer_features(CL.clean_postings(postings))).cache()
         model = PP.fit_preprocessing(rows.where(F.col("split") == "train"))
         return rows, model
-    return _memo(spark, ("prepared", data_dir), build)
+    return _memo(spark, ("prepared", data_dir, staged), build)
+
+
+def staged_postings(postings: DataFrame) -> DataFrame:
+    """Rows of the batches that pass all ingestion checks."""
+    from wagecast.plans.ingestion import batch_results
+    outcome, _, _ = batch_results(postings)
+    loaded = outcome.where(F.col("status") == "loaded").select("batch_id")
+    return postings.join(F.broadcast(loaded), "batch_id", "left_semi").select(*postings.columns)
 
 
 def preprocess_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,63 @@
+"""Prediction reuse as a stateful stream.
+
+State per payload fingerprint is the event time of its latest miss. Within
+a micro-batch a payload's new requests are taken in (request_ts, request_id)
+order; a request less than ``ttl`` seconds after the stored miss is a hit,
+otherwise it is a miss and becomes the stored miss. State expires once the
+watermark passes the miss time + ``ttl``; a request older than the stored
+miss is judged without touching the state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+OUTPUT_SCHEMA = "request_id long, from_cache boolean"
+STATE_SCHEMA = "last_miss timestamp"
+
+
+def _reuse(ttl_seconds: int):
+    ttl = pd.Timedelta(seconds=ttl_seconds)
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pd.concat(frames).sort_values(["request_ts", "request_id"])
+        last = pd.Timestamp(state.get[0]) if state.exists else None
+        if last is not None and last.tzinfo is None:
+            last = last.tz_localize("UTC")
+        ids, flags = [], []
+        for rid, ts in zip(rows["request_id"], rows["request_ts"]):
+            t = pd.Timestamp(ts)
+            t = t.tz_localize("UTC") if t.tzinfo is None else t
+            if last is not None and t < last:
+                hit = False
+            elif last is not None and t - last < ttl:
+                hit = True
+            else:
+                hit, last = False, t
+            ids.append(int(rid))
+            flags.append(hit)
+        state.update((last.tz_convert("UTC").tz_localize(None).to_pydatetime(),))
+        state.setTimeoutTimestamp(int((last + ttl).timestamp() * 1000))
+        yield pd.DataFrame({"request_id": ids, "from_cache": flags})
+
+    return step
+
+
+def reuse_stream(valid_requests: DataFrame, key: str = "fingerprint", ttl_seconds: int = 3600,
+                 watermark: str = "2 hours") -> DataFrame:
+    """Streaming (request_id, from_cache) for a stream of valid requests with a fingerprint column."""
+    return (valid_requests.withWatermark("request_ts", watermark)
+            .select(key, "request_ts", "request_id")
+            .groupBy(key)
+            .applyInPandasWithState(_reuse(ttl_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
