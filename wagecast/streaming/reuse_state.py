@@ -54,9 +54,14 @@ def _reuse(ttl_seconds: int):
 
 
 def reuse_stream(valid_requests: DataFrame, key: str = "fingerprint", ttl_seconds: int = 3600,
-                 watermark: str = "2 hours") -> DataFrame:
-    """Streaming (request_id, from_cache) for a stream of valid requests with a fingerprint column."""
-    return (valid_requests.withWatermark("request_ts", watermark)
+                 watermark: str | None = "2 hours") -> DataFrame:
+    """Streaming (request_id, from_cache) for a stream of valid requests with a fingerprint column.
+
+    Pass ``watermark=None`` when the input already carries a request_ts watermark.
+    """
+    if watermark is not None:
+        valid_requests = valid_requests.withWatermark("request_ts", watermark)
+    return (valid_requests
             .select(key, "request_ts", "request_id")
             .groupBy(key)
             .applyInPandasWithState(_reuse(ttl_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
