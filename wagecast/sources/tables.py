@@ -41,3 +41,41 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
         return reader.parquet(path)
     except Exception as exc:
         raise FileNotFoundError(f"no Parquet log found at {path}") from exc
+
+
+POSTINGS_CSV_SCHEMA = (
+    "job_id string, job_title string, salary_usd bigint, salary_currency string, experience_level string, "
+    "employment_type string, company_location string, company_size string, employee_residence string, "
+    "remote_ratio bigint, required_skills string, education_required string, years_experience bigint, "
+    "industry string, posting_date string, application_deadline string, job_description_length bigint, "
+    "benefits_score double, company_name string")
+
+
+# Text is kept exactly (no white space trimmed, quotes escaped by doubling); as in any plain CSV an
+# empty text and a missing value are both an empty field, and both read back as NULL.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Headed CSV copy of ``df`` that read_postings_csv reads back unchanged."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
+def read_postings_csv(spark: SparkSession, path: str, schema: str | None = POSTINGS_CSV_SCHEMA) -> DataFrame:
+    """Read landed posting CSV files (header row, double-quote escaping, dates kept as text).
+
+    Fails on a missing path or when no data row is present. With ``schema=None``
+    types are inferred, as a first look at unknown files.
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    if df.isEmpty():
+        raise ValueError(f"no posting rows in {path}")
+    return df
+
+
+def aligned_union(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old rows aligned to the new columns (extra columns dropped, missing ones NULL), then the new rows."""
+    return old.unionByName(new, allowMissingColumns=True).select(*new.columns)
