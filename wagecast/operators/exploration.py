@@ -108,3 +108,9 @@ def one_hot_drop_first(df: DataFrame, labelled: dict, keep=("job_id", "batch_id"
 def invalid_date_ranges(df: DataFrame, posting="posting_date", deadline="application_deadline") -> DataFrame:
     """Rows whose posting date is on or after the deadline, both valid ISO dates."""
     return df.where(C.days_between(posting, deadline) <= 0)
+
+
+def preview(df: DataFrame, key, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key``: a stable head() for a table without row order."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.orderBy(*keys).limit(n)

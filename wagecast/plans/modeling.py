@@ -13,6 +13,7 @@ import math
 import os
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,8 +132,11 @@ def baseline_run(spark: SparkSession, splits: DataFrame, key: tuple, params: spe
     def build():
         train, test = _split_tables(splits)
         a_train, a_test = _assembled(train, test)
-        folds = T.cross_validate(a_train, params, 5)
-        model = T.fit(a_train, params)
+        # The final fit does not depend on the folds, so it runs beside them.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            final = pool.submit(T.fit, a_train, params)
+            folds = T.cross_validate(a_train, params, 5)
+            model = final.result()
         return {"a_train": a_train, "a_test": a_test, "folds": folds, "cv": T.summarize_cv(folds), "model": model,
                 "params": params}
     return _memo(spark, ("baseline",) + key, build)
