@@ -122,7 +122,7 @@ def _split_tables(splits: DataFrame):
 
 def _assembled(train: DataFrame, test: DataFrame, k: int = 5, seed: int = 42):
     train_f = T.assign_folds(train, "job_id", k, seed)
-    a_train = T.assemble(train_f, spec.MODEL_FEATURES, keep=["job_id", "fold"]).cache()
+    a_train = T.training_frame(train_f, spec.MODEL_FEATURES, keep=["job_id", "fold"])
     a_test = T.assemble(test, spec.MODEL_FEATURES, keep=["job_id"]).cache()
     return a_train, a_test
 
