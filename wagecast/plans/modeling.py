@@ -122,7 +122,7 @@ def _split_tables(splits: DataFrame):
 
 def _assembled(train: DataFrame, test: DataFrame, k: int = 5, seed: int = 42):
     train_f = T.assign_folds(train, "job_id", k, seed)
-    a_train = T.training_frame(train_f, spec.MODEL_FEATURES, keep=["job_id", "fold"])
+    a_train = T.training_frame(train_f, spec.MODEL_FEATURES, "job_id", keep=["fold"])
     a_test = T.assemble(test, spec.MODEL_FEATURES, keep=["job_id"]).cache()
     return a_train, a_test
 
@@ -240,11 +240,11 @@ def train_on_splits(spark: SparkSession, splits: DataFrame, key: tuple, out_dir:
     rows = [("cv", cv["n_rows"], cv["cv_r2"], cv["cv_rmse"], cv["cv_mae"], cv["cv_mape"], cv["cv_r2_std"])]
     rows += [(s, per[s]["n_rows"], per[s]["r2"], per[s]["rmse"], per[s]["mae"], per[s]["mape"], None) for s in ("train", "test")]
     result = spark.createDataFrame(rows, "split string, n_rows bigint, r2 double, rmse double, mae double, mape double, r2_std double")
-    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    model.write().save(os.path.join(out_dir, "model"))
     spark.createDataFrame([(json.dumps({"features": spec.MODEL_FEATURES}),)], "v string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(out_dir, "model_features"))
-    importance_frame(spark, model).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "feature_importance"))
-    result.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
+        "errorifexists").text(os.path.join(out_dir, "model_features"))
+    importance_frame(spark, model).write.mode("errorifexists").option("header", True).csv(os.path.join(out_dir, "feature_importance"))
+    result.write.mode("errorifexists").parquet(os.path.join(out_dir, "metrics"))
     record_run(spark, os.path.join(out_dir, "runs"), "pay-estimator-train", T.params_dict(c["params"]),
                {f"{s}_{m}": v for s, _, r2, rmse, mae, mape, _ in rows
                 for m, v in (("r2", r2), ("rmse", rmse), ("mae", mae), ("mape", mape))},

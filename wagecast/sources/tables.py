@@ -57,9 +57,17 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLead
                "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headed CSV copy of ``df`` that read_postings_csv reads back unchanged."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Headed CSV copy of ``df`` that read_postings_csv reads back.
+
+    With ``partition_by`` one folder per value, and rewriting a value replaces
+    only that value's folder; without it the path must not exist yet.
+    """
+    if partition_by is None:
+        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+        return
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+     .partitionBy(partition_by).csv(path))
 
 
 def read_postings_csv(spark: SparkSession, path: str, schema: str | None = POSTINGS_CSV_SCHEMA) -> DataFrame:
