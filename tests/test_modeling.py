@@ -112,3 +112,15 @@ def test_search_respects_budget_and_ranges(spark, sf001):
     for _, p, rmse in trials:
         assert 2 <= p.n_trees <= 3 and 0.01 <= p.learning_rate <= 0.3 and 3 <= p.max_depth <= 10
         assert 0.6 <= p.subsample <= 1 and 0.6 <= p.colsample <= 1 and rmse > 0 and math.isfinite(rmse)
+
+
+def test_preprocessing_save_and_load_preserve_output(spark, sf001, scratch_dir):
+    from wagecast.operators import preprocessing as PP
+    rows = MD.cleaned_features(spark, sf001)
+    model = PP.fit_preprocessing(rows)
+    before = model.transform(rows, keep=["job_id"])
+    path = os.path.join(scratch_dir, "prep")
+    model.save(path)
+    loaded = PP.PreprocessModel.load(spark, path, expected_features=model.features)
+    after = loaded.transform(rows, keep=["job_id"])
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
