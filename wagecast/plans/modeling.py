@@ -86,7 +86,7 @@ def _prepared_splits(spark, data_dir, staged: bool = False):
     """(split rows with engineered features, preprocessing fitted on the train split).
 
     With ``staged`` only batches that pass every ingestion rule are used, as
-    the production pipeline trains on what ingestion loaded.
+    production training uses what ingestion loaded.
     """
     def build():
         postings = read_table(spark, data_dir, "job_postings")
