@@ -135,3 +135,17 @@ def test_request_features_use_explicit_days_open_first(spark):
     assert out[1].emp_full_time == 1 and out[1].remote_remote == 1 and out[1].same_country == 1 and out[1].exp_x_skills == 5
     assert out[2].days_open == 9 and out[2].num_skills == 0 and out[2].experience_encoded == 3 and out[2].emp_freelance == 1
     assert out[2].remote_onsite == 1 and out[2].same_country == 0
+
+
+def test_offending_samples_are_offending_and_bounded(spark, odd):
+    report = {(r.check_name, r.column_name): r for r in PR.validation_suite(spark, odd).collect()}
+    samples = {(r.check_name, r.column_name): r.sample_values for r in PR.validation_samples(spark, odd).collect()}
+    for key, values in samples.items():
+        expected = report[key].unexpected_count
+        assert len(values) == min(20, expected) or key[0] == "unique", (key, len(values), expected)
+        assert 0 < len(values) <= 20
+    levels = samples.get(("in_set", "experience_level"), [])
+    assert levels and all(v not in ("EN", "MI", "SE", "EX") for v in levels)
+    for key, r in report.items():
+        if r.column_name is not None and r.unexpected_count:
+            assert key in samples, key
