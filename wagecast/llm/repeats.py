@@ -37,7 +37,11 @@ NO_ID = 2 ** 63 - 1
 # Stands for "several phrases" where one phrase is expected.
 SEVERAL = 0
 
-ENTRIES = "bucket int, doc_id long, repeated boolean, keys binary, phrases binary, docs binary, starts binary, lengths binary"
+# Packed rows of three kinds: entries to compare with those of other batches, dealt by key; repeats and phrases that
+# are still open, dealt by document.
+ROWS = "bucket int, kind string, keys binary, phrases binary, docs binary, starts binary, lengths binary"
+PACKED = {"keys": "<u8", "phrases": "<u8", "docs": "<i8", "starts": "<i4", "lengths": "<i4"}
+ENTRIES, REPEATS, OPEN = "entries", "repeats", "open"
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -118,50 +122,61 @@ class Entries:
         rivals = (np.bincount(group, weights=new_phrase) > 1)[group] if len(key) else np.empty(0, bool)
         return repeat, new_phrase, rivals
 
-    def packed(self, chosen: np.ndarray, buckets: int) -> Iterator[tuple]:
-        """One row for each bucket of keys."""
-        bucket = (self.columns[0][chosen] % np.uint64(buckets)).astype(np.int32)
-        columns = [c[chosen][np.argsort(bucket, kind="stable")] for c in self.columns]
-        found, first = np.unique(np.sort(bucket), return_index=True)
+    def packed(self, chosen: np.ndarray, kind: str, buckets: int) -> Iterator[tuple]:
+        """One row for each bucket of chosen entries."""
+        dealt_by = self.columns[0] if kind == ENTRIES else self.columns[2].astype(np.uint64)
+        bucket = (dealt_by[chosen] % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        columns = [c[chosen][order] for c in self.columns]
+        found, first = np.unique(bucket[order], return_index=True)
         for b, low, high in zip(found, first, [*first[1:], len(bucket)]):
-            yield (b, None, None, *[c[low:high].tobytes() for c in columns])
-
-    def by_document(self, chosen: np.ndarray, repeated: bool) -> Iterator[tuple]:
-        """One row for each document: where it has repeats, or phrases that are still open."""
-        _, _, doc, start, length = [c[chosen] for c in self.columns]
-        order = np.argsort(doc, kind="stable")
-        found, first = np.unique(doc[order], return_index=True)
-        for d, low, high in zip(found, first, [*first[1:], len(doc)]):
-            yield (None, d, repeated, None, None, None, start[order[low:high]].tobytes(), length[order[low:high]].tobytes())
+            packed = [c[low:high].tobytes() for c in columns]
+            yield (b, kind, *(packed if kind == ENTRIES else (None, None, *packed[2:])))
 
 
 def _frame(rows: Iterable[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(list(rows), columns=[c.split()[0] for c in ENTRIES.split(", ")], dtype=object)
+    return pd.DataFrame(list(rows), columns=[c.split()[0] for c in ROWS.split(", ")], dtype=object)
 
 
-def _settled(entries: Entries, buckets: int | None) -> Iterator[tuple]:
-    """Rows for what a batch (or, without ``buckets``, a whole bucket) of entries shows."""
+def _settled(entries: Entries, buckets: int, last: bool = False) -> Iterator[tuple]:
+    """Rows for what a batch of entries shows; nothing is left to compare after the ``last`` time."""
     repeat, first, rivals = entries.settle()
     real = entries.columns[1] != SEVERAL
-    yield from entries.by_document(repeat & real, True)
-    yield from entries.by_document(first & rivals & real, False)
-    if buckets:
-        yield from entries.packed(first & ~rivals, buckets)
+    yield from entries.packed(repeat & real, REPEATS, buckets)
+    yield from entries.packed(first & rivals & real, OPEN, buckets)
+    if not last:
+        yield from entries.packed(first & ~rivals, ENTRIES, buckets)
         # One entry tells other batches that this key has several phrases.
         key = entries.columns[0]
         told = first & rivals & np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]
         entries.columns[1] = np.where(told, np.uint64(SEVERAL), entries.columns[1])
-        yield from entries.packed(told, buckets)
+        yield from entries.packed(told, ENTRIES, buckets)
+
 
+def _compare(rows: DataFrame, buckets: int) -> DataFrame:
+    """Settle entries bucket by bucket, each key having at most one phrase from every batch; other rows pass through."""
+    def bucket(group: pd.DataFrame) -> pd.DataFrame:
+        entries = group[group["kind"] == ENTRIES]
+        columns = [[np.frombuffer(b, kind) for b in entries[name]] for name, kind in PACKED.items()]
+        settled = _frame(_settled(Entries(zip(*columns)), buckets, last=True))
+        return pd.concat([group[group["kind"] != ENTRIES].astype(object), settled])
 
-def _compare(entries: DataFrame) -> DataFrame:
-    """Settle packed entries bucket by bucket; each key has at most one phrase from every batch."""
-    def bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        kinds = zip(("keys", "phrases", "docs", "starts", "lengths"), ("<u8", "<u8", "<i8", "<i4", "<i4"))
-        columns = [[np.frombuffer(b, kind) for b in rows[name]] for name, kind in kinds]
-        return _frame(_settled(Entries(zip(*columns)), None))
+    return rows.groupBy("bucket").applyInPandas(bucket, ROWS)
+
+
+def _by_document(rows: DataFrame, kind: str) -> DataFrame:
+    """(doc_id, starts, lengths): the packed rows of one kind, one row for each document."""
+    def bucket(group: pd.DataFrame) -> pd.DataFrame:
+        doc, start, length = [np.concatenate([np.frombuffer(b, PACKED[name]) for b in group[name]])
+                              for name in ("docs", "starts", "lengths")]
+        order = np.argsort(doc, kind="stable")
+        found, first = np.unique(doc[order], return_index=True)
+        return pd.DataFrame([(d, start[order[low:high]].tobytes(), length[order[low:high]].tobytes())
+                             for d, low, high in zip(found, first, [*first[1:], len(doc)])],
+                            columns=["doc_id", "starts", "lengths"])
 
-    return entries.where("bucket is not null").groupBy("bucket").applyInPandas(bucket, ENTRIES)
+    return (rows.where(F.col("kind") == kind).select("bucket", "docs", "starts", "lengths")
+            .groupBy("bucket").applyInPandas(bucket, "doc_id long, starts binary, lengths binary"))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -189,20 +204,15 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
                 for at in [places[(places >= offset) & (places < offset + len(piece) - LENGTH + 1)] - offset] if len(at)
                 for strings in [mixed(hashes(piece, LENGTH))]), buckets))
 
-    parsed = freeze(docs.mapInPandas(parse, ENTRIES))
-    compared = freeze(_compare(parsed))
-    by_phrase = parsed.where("bucket is null").unionByName(compared)
-    still_open = by_phrase.where("not repeated").groupBy("doc_id").agg(
-        F.collect_list("starts").alias("starts"), F.collect_list("lengths").alias("lengths"))
-    strings = freeze(docs.join(still_open, "doc_id").mapInPandas(single, ENTRIES))
-    return (by_phrase.unionByName(strings.where("bucket is null")).unionByName(_compare(strings)).where("repeated")
-            .select("doc_id", "starts", "lengths"))
+    # Frozen once compared: the phrases themselves are many, what is left of them is little.
+    by_phrase = freeze(_compare(docs.mapInPandas(parse, ROWS), buckets))
+    still_open = docs.join(_by_document(by_phrase, OPEN), "doc_id")
+    return _by_document(by_phrase.unionByName(_compare(still_open.mapInPandas(single, ROWS), buckets)), REPEATS)
 
 
-def _places(starts: Iterable[bytes], lengths: Iterable[bytes]) -> np.ndarray:
+def _places(starts: bytes, lengths: bytes) -> np.ndarray:
     """Every place in the runs given by packed starts and lengths, in order."""
-    start = np.concatenate([np.frombuffer(b, "<i4") for b in starts]).astype(np.int64)
-    length = np.concatenate([np.frombuffer(b, "<i4") for b in lengths])
+    start, length = np.frombuffer(starts, "<i4").astype(np.int64), np.frombuffer(lengths, "<i4")
     before = np.repeat(np.cumsum(length) - length, length)
     return np.unique(np.repeat(start, length) + np.arange(length.sum()) - before)
 
@@ -220,8 +230,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     data = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    places = repeated_strings(data).groupBy("doc_id").agg(
-        F.collect_list("starts").alias("starts"), F.collect_list("lengths").alias("lengths"))
+    places = repeated_strings(data)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
