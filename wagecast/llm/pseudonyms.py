@@ -125,14 +125,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     hexadecimal secrets are found. Everything else in a text stays as it is; NULL
     and empty texts stay so, with nothing replaced. Rows are independent of each other.
     """
-    found = docs.withColumn("_found", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PERSONAL), F.lit(0)))
+    # The rows travel as a whole, so that no column name of theirs clashes with those used here.
+    whole = docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("_row"))
+    found = whole.withColumn("_found", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PERSONAL), F.lit(0)))
     named = found.withColumn("_names", F.transform("_found", lambda value: pseudonym(value, key)))
     rest = F.split("text", PERSONAL, -1)
     rebuilt = let(rest, lambda parts: F.array_join(F.transform(
         parts, lambda part, i: F.concat(part, F.coalesce(F.get("_names", i), F.lit("")))), ""))
     changed = F.size(F.filter(F.arrays_zip("_found", "_names"), lambda x: x["_found"] != x["_names"]))
-    return named.withColumns({"text": F.when(F.size("_found") == 0, F.col("text")).otherwise(rebuilt),
-                              "n_replaced": changed.cast("long")}).drop("_found", "_names")
+    row = (F.col("_row").withField("text", F.when(F.size("_found") == 0, F.col("text")).otherwise(rebuilt))
+           .withField("n_replaced", changed.cast("long")))
+    return named.select(row.alias("_row")).select("_row.*")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
