@@ -20,16 +20,20 @@ def parse_audit_features(audit: DataFrame, text: str = "input_features"):
     A row parses when its text is one complete JSON object; NULL, truncated or
     non-object text goes to the quarantine with its id and text.
     """
-    is_object = F.json_object_keys(F.col(text)).isNotNull()
+    # As the one element of an array, nothing may follow the object.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1
+    is_object = F.json_object_keys(F.col(text)).isNotNull() & alone
     tagged = audit.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
     good = tagged.where("_ok").withColumn("_j", F.from_json(F.col(text), _SCHEMA))
     skills = F.col("_j.required_skills")
+    # The text of an array may also come from a string that looks like one.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(text)), "$.required_skills", "variant"))
     parsed = good.select(
         "id",
         *[F.col(f"_j.{f}").alias(f) for f in TEXT_FIELDS],
         *[_to_long(F.col(f"_j.{f}")).alias(f) for f in INT_FIELDS],
         *[F.col(f"_j.{f}").try_cast("double").alias(f) for f in DOUBLE_FIELDS],
-        F.when(skills.startswith("["), F.json_array_length(skills)).cast("int").alias("num_skills"),
+        F.when(kind.startswith("ARRAY"), F.json_array_length(skills)).cast("int").alias("num_skills"),
         "predicted_salary", "model_version", (F.col("from_cache") == 1).alias("from_cache"), "prediction_timestamp")
     quarantine = tagged.where(~F.col("_ok")).select("id", F.col(text).alias("input_features"))
     return parsed, quarantine

@@ -158,14 +158,19 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search(spark, key, a_train, space=spec.SearchSpace()):
     def build():
-        data = a_train.withColumn("fold", F.col("fold") % space.n_folds)
-        return T.tune(data, space)
+        # Folds of their own: those of the baseline can't be joined to equal ones.
+        data = T.assign_folds(a_train.drop("fold"), "job_id", space.n_folds).cache()
+        try:
+            return T.tune(data, space)
+        finally:
+            data.unpersist()
     return _memo(spark, ("search",) + key, build)
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _baseline(spark, data_dir)
-    trials = _search(spark, ("feature_splits", data_dir), run["a_train"])
+    train, _ = _split_tables(_feature_splits(spark, data_dir))
+    rows = T.training_frame(train, spec.MODEL_FEATURES, "job_id")
+    trials = _search(spark, ("feature_splits", data_dir), rows)
     return _trials_frame(spark, trials)
 
 
