@@ -47,9 +47,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     NULL scores count as 0. A reply to a missing message starts a branch. Messages
     that answer each other in a circle belong to none. ``depth`` counts from the leaf.
     """
-    nodes = messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
+    # These tables grow with the messages but shrink so well when compressed that the runtime takes them for small; the
+    # merge hints keep them from being broadcast.
+    nodes = freeze(messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score")))
     known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
-    first = nodes.join(known, ["tree", "parent"], "left").select(
+    first = nodes.join(known.hint("merge"), ["tree", "parent"], "left").select(
         "tree", "message", F.when(F.col("known"), F.col("parent")).alias("above"), "score", F.lit(1).cast("long").alias("length"))
     # Each row spans the messages from ``message`` up to, not including, ``above``; a join appends the span above.
     reach = [freeze(first)]
@@ -58,23 +60,27 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         spans = reach[-1]
         upper = spans.select("tree", F.col("message").alias("above"), F.col("above").alias("next"),
                              F.col("score").alias("more"), F.col("length").alias("longer"))
-        spans = freeze(spans.join(upper, ["tree", "above"], "left").select(
-            "tree", "message", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")))
+        grown = spans.where("above is not null").join(upper.hint("merge"), ["tree", "above"]).select(
+            "tree", "message", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("length") + F.col("longer")).alias("length"))
+        # Spans that have reached a first message only wait, so a long thread costs no passes over the others.
+        spans = freeze(spans.where("above is null").union(grown.select(spans.columns)))
         reach.append(spans)
         before, waiting = waiting, spans.where("above is not null").count()
         if waiting == before:  # only circles are left
             break
     answered = nodes.select("tree", F.col("parent").alias("message")).distinct()
-    leaves = reach[-1].where("above is null").join(answered, ["tree", "message"], "left_anti")
+    leaves = reach[-1].where("above is null").join(answered.hint("merge"), ["tree", "message"], "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("length")), "message")
     path = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).select(
         "tree", F.col("message").alias("leaf"), "rank", "message", F.lit(0).cast("long").alias("depth"))
+    path = freeze(path)
     # From the longest reach to the shortest, add to every message found the one that far above it.
     for step in reversed(range(len(reach) - 1)):
         jumps = reach[step].where("above is not null").select("tree", "message", "above", "length")
-        path = path.union(path.join(jumps, ["tree", "message"]).select(
-            "tree", "leaf", "rank", F.col("above").alias("message"), F.col("depth") + F.col("length")))
+        # Frozen, since each step holds the plan of the one before it twice.
+        path = freeze(path.union(path.join(jumps.hint("merge"), ["tree", "message"]).select(
+            "tree", "leaf", "rank", F.col("above").alias("message"), F.col("depth") + F.col("length"))))
     return path
 
 
@@ -86,11 +92,10 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     empty. ``loss_spans`` (start from 0, length, in code points) marks the texts to
     learn from, those of the assistant.
     """
-    # Unanswered copies of the path tables would be recomputed for every join below.
-    path = freeze(best_branches(messages, branches))
+    path = best_branches(messages, branches)
     role = escape(F.translate(F.coalesce("role", F.lit("")), "\n", " "))
     body = escape(F.coalesce("text", F.lit("")))
-    pieces = path.join(messages.select("tree", "message", role.alias("role"), body.alias("body")), ["tree", "message"])
+    pieces = path.hint("merge").join(messages.select("tree", "message", role.alias("role"), body.alias("body")), ["tree", "message"])
     piece = F.concat(F.lit(START), "role", F.lit("\n"), "body", F.lit(END + "\n"))
     earlier = Window.partitionBy("tree", "rank").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, -1)
     placed = pieces.withColumn("piece", piece).withColumn("at", F.coalesce(F.sum(F.length("piece")).over(earlier), F.lit(0)))
