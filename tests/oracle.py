@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -33,6 +34,8 @@ def _norm(v):
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if type(v) is dt.date:  # DuckDB hands dates over as timestamps
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, np.generic):
         return v.item()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagecast.operators.ranking import exact_quantiles
+
 TIME = "run_timestamp"
 
 
@@ -147,3 +149,29 @@ def best_runs(runs: DataFrame, experiment: str = "pay-estimator-train", metric:
     return newest_ranked(scored, order, k).select(
         F.col("rank").cast("int").alias("rank"), "run_id", "run_name", "test_rmse", "start_time", "artifact_uri"
     ).orderBy("rank")
+
+
+def prediction_statistics(audit: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per day and model: answers, reused ones, mean prediction, response times, and the model's test error.
+
+    Answers without a model version count as model 'unknown'. NaN counts as
+    missing. Response times are exact quantiles, interpolated linearly.
+    """
+    present = lambda c: F.when(~F.isnan(c), F.col(c))
+    rows = audit.select(
+        F.to_date("prediction_timestamp").alias("day"),
+        F.when(F.col("model_version") != "", F.col("model_version")).otherwise("unknown").alias("model"),
+        F.coalesce(F.col("from_cache") == 1, F.lit(False)).alias("cached"),
+        present("predicted_salary").alias("salary"), present("processing_time_ms").alias("value"))
+    totals = rows.groupBy("day", "model").agg(
+        F.count(F.lit(1)).alias("n_predictions"), F.count_if("cached").alias("n_cached"), F.avg("salary").alias("mean_salary"))
+    times = rows.where("value is not null").groupBy("day", "model", "cached", "value").agg(F.count(F.lit(1)).alias("_w"))
+    quantile = lambda q, cached: F.max(F.when((F.col("q") == q) & (F.col("cached") == cached), F.col("quantile")))
+    times = exact_quantiles(times, [0.5, 0.95], ["day", "model", "cached"]).groupBy("day", "model").agg(
+        quantile(0.5, True).alias("p50_ms_cached"), quantile(0.95, True).alias("p95_ms_cached"),
+        quantile(0.5, False).alias("p50_ms_fresh"), quantile(0.95, False).alias("p95_ms_fresh"))
+    errors = (runs.select(F.col("run_id").alias("model"), F.explode("metrics").alias("m"))
+              .where("m.key = 'test_rmse' and not isnan(m.value)").groupBy("model").agg(F.min("m.value").alias("test_rmse")))
+    return totals.join(times, ["day", "model"], "left").join(errors, "model", "left").select(
+        "day", "model", "n_predictions", "n_cached", "mean_salary", "p50_ms_cached", "p95_ms_cached", "p50_ms_fresh",
+        "p95_ms_fresh", "test_rmse")

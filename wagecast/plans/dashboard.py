@@ -120,3 +120,21 @@ SELECT CAST(row_number() OVER (ORDER BY test_rmse, start_time DESC, run_id) AS I
   run_id, run_name, test_rmse, start_time, artifact_uri
 FROM c WHERE test_rmse IS NOT NULL AND NOT isnan(test_rmse)
 ORDER BY test_rmse, start_time DESC, run_id LIMIT 10"""
+
+
+def prediction_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the service answered per day and model, beside the model's test error."""
+    return H.prediction_statistics(read_table(spark, data_dir, "prediction_audit"), read_table(spark, data_dir, "tracked_runs"))
+
+
+PREDICTION_STATISTICS_SQL = """
+WITH a AS (SELECT CAST(prediction_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(nullif(model_version, ''), 'unknown') AS model,
+  coalesce(from_cache = 1, false) AS cached, CASE WHEN NOT isnan(predicted_salary) THEN predicted_salary END AS salary,
+  CASE WHEN NOT isnan(processing_time_ms) THEN processing_time_ms END AS ms FROM prediction_audit),
+e AS (SELECT run_id AS model, min(m.value) AS test_rmse FROM (SELECT run_id, unnest(metrics) AS m FROM tracked_runs)
+  WHERE m.key = 'test_rmse' AND NOT isnan(m.value) GROUP BY run_id)
+SELECT day, model, count(*) AS n_predictions, count(*) FILTER (WHERE cached) AS n_cached, avg(salary) AS mean_salary,
+  quantile_cont(ms, 0.5) FILTER (WHERE cached) AS p50_ms_cached, quantile_cont(ms, 0.95) FILTER (WHERE cached) AS p95_ms_cached,
+  quantile_cont(ms, 0.5) FILTER (WHERE NOT cached) AS p50_ms_fresh, quantile_cont(ms, 0.95) FILTER (WHERE NOT cached) AS p95_ms_fresh,
+  any_value(test_rmse) AS test_rmse
+FROM a LEFT JOIN e USING (model) GROUP BY day, model"""

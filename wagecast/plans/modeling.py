@@ -25,12 +25,18 @@ from wagecast.operators import training as T
 from wagecast.operators import validation as V
 from wagecast.operators.ranking import seeded_rank
 from wagecast.session import job_dir
-from wagecast.sources.tables import read_table
+from wagecast.sources.tables import read_table, table_path
 
 _MEMO: dict = {}
 _LOCK = threading.Lock()
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Key of a table as it is now: after a change of its files, models are fitted anew."""
+    files = spark.read.parquet(table_path(spark, data_dir, name))
+    return (name, data_dir, *files.agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first())
+
+
 def _memo(spark: SparkSession, key: tuple, build):
     full = (spark.sparkContext.applicationId,) + key
     with _LOCK:
@@ -95,7 +101,7 @@ def _prepared_splits(spark, data_dir, staged: bool = False):
         rows = split_rows(CL.engineer_features(CL.clean_postings(postings))).cache()
         model = PP.fit_preprocessing(rows.where(F.col("split") == "train"))
         return rows, model
-    return _memo(spark, ("prepared", data_dir, staged), build)
+    return _memo(spark, ("prepared", staged, *table_state(spark, data_dir, "job_postings")), build)
 
 
 def staged_postings(postings: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def staged_postings(postings: DataFrame) -> DataFrame:
     from wagecast.plans.ingestion import batch_results
     outcome, _, _ = batch_results(postings)
     loaded = outcome.where(F.col("status") == "loaded").select("batch_id")
-    return postings.join(F.broadcast(loaded), "batch_id", "left_semi").select(*postings.columns)
+    return postings.join(loaded, "batch_id", "left_semi").select(*postings.columns)
 
 
 def preprocess_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +153,7 @@ def _feature_splits(spark, data_dir):
 
 
 def _baseline(spark, data_dir):
-    return baseline_run(spark, _feature_splits(spark, data_dir), ("feature_splits", data_dir))
+    return baseline_run(spark, _feature_splits(spark, data_dir), table_state(spark, data_dir, "feature_splits"))
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def _search(spark, key, a_train, space=spec.SearchSpace()):
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = _split_tables(_feature_splits(spark, data_dir))
     rows = T.training_frame(train, spec.MODEL_FEATURES, "job_id")
-    trials = _search(spark, ("feature_splits", data_dir), rows)
+    trials = _search(spark, table_state(spark, data_dir, "feature_splits"), rows)
     return _trials_frame(spark, trials)
 
 
@@ -201,14 +207,14 @@ def choose(spark: SparkSession, run: dict, key: tuple, rule: spec.AcceptanceRule
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _baseline(spark, data_dir)
-    c = choose(spark, run, ("feature_splits", data_dir))
+    c = choose(spark, run, table_state(spark, data_dir, "feature_splits"))
     return spark.createDataFrame([(run["cv"]["cv_r2"], run["cv"]["cv_rmse"], c["tuned"], c["tuned_cv_rmse"], c["chosen"])],
                                  "baseline_cv_r2 double, baseline_cv_rmse double, tuned boolean, tuned_cv_rmse double, chosen string")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _baseline(spark, data_dir)
-    c = choose(spark, run, ("feature_splits", data_dir))
+    c = choose(spark, run, table_state(spark, data_dir, "feature_splits"))
     return importance_frame(spark, c["model"])
 
 
@@ -222,7 +228,7 @@ def importance_frame(spark, model) -> DataFrame:
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _baseline(spark, data_dir)
-    c = choose(spark, run, ("feature_splits", data_dir))
+    c = choose(spark, run, table_state(spark, data_dir, "feature_splits"))
     scored = c["model"].transform(run["a_test"])
     return scored.select("job_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
                          (F.col("label") - F.col("prediction")).alias("residual"))
@@ -258,7 +264,7 @@ def train_on_splits(spark: SparkSession, splits: DataFrame, key: tuple, out_dir:
 
 
 def train_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return train_on_splits(spark, _feature_splits(spark, data_dir), ("feature_splits", data_dir),
+    return train_on_splits(spark, _feature_splits(spark, data_dir), table_state(spark, data_dir, "feature_splits"),
                            out_dir or job_dir(spark, "train"))
 
 

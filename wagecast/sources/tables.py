@@ -9,17 +9,32 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wagecast.operators.cleaning import standardize_columns
 
-def table_path(data_dir: str, name: str) -> str:
+
+# Texts that stand for a missing value in landed CSV files.
+MISSING_TEXTS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system it names, local or remote."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder ``name``.parquet in ``data_dir`` or, where there is none, the folder ``name``."""
     path = os.path.join(data_dir, f"{name}.parquet")
-    return path if os.path.exists(path) or "://" in data_dir else os.path.join(data_dir, name)
+    return path if path_exists(spark, path) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
     """Read table ``name`` from ``data_dir``; ``columns`` projects and checks presence."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(spark, data_dir, name))
     if columns is not None:
         missing = [c for c in columns if c not in df.columns]
         if missing:
@@ -32,14 +47,17 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read one Parquet file or every Parquet file of a folder, aligning columns by name.
 
     Files written by older writers may lack newer columns; those read as NULL.
-    Fails when the path holds no Parquet file.
+    Raises FileNotFoundError when the path holds no Parquet file; a log that is
+    there but can't be read raises Spark's own error.
     """
-    reader = spark.read.option("mergeSchema", "true")
-    if os.path.isdir(path):
-        reader = reader.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no Parquet log found at {path}")
+    reader = spark.read.options(mergeSchema="true", pathGlobFilter="*.parquet", recursiveFileLookup="true")
     try:
         return reader.parquet(path)
-    except Exception as exc:
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         raise FileNotFoundError(f"no Parquet log found at {path}") from exc
 
 
@@ -70,18 +88,20 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None
      .partitionBy(partition_by).csv(path))
 
 
-def read_postings_csv(spark: SparkSession, path: str, schema: str | None = POSTINGS_CSV_SCHEMA) -> DataFrame:
-    """Read landed posting CSV files (header row, double-quote escaping, dates kept as text).
+def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read one landed posting CSV (header row, double-quote escaping, dates kept as text).
 
-    Fails on a missing path or when no data row is present. With ``schema=None``
-    types are inferred, as a first look at unknown files.
+    Headings are tidied and columns found by name, in any order. Fields that
+    are empty or hold one of ``MISSING_TEXTS`` become NULL, as do numbers that
+    don't parse; other text stays as it is. Fails on a missing path or when no
+    data row is present.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    df = reader.csv(path)
+    df = standardize_columns(spark.read.options(**CSV_OPTIONS).csv(path))
     if df.isEmpty():
         raise ValueError(f"no posting rows in {path}")
-    return df
+    types = dict(field.split(" ") for field in POSTINGS_CSV_SCHEMA.split(", "))
+    return df.select(*[F.when(~F.col(c).isin(MISSING_TEXTS), F.col(c)).try_cast(types.get(c, "string")).alias(c)
+                       for c in df.columns])
 
 
 def aligned_union(old: DataFrame, new: DataFrame) -> DataFrame:
