@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 
+from wagecast.operators.history import best_runs
 from wagecast.plans import modeling as MD
 
 
@@ -35,3 +36,11 @@ def test_train_job_laws(spark, sf001, scratch_dir):
     choice = MD.select_model(spark, sf001).first()
     assert choice.chosen == "baseline" and not choice.tuned
     assert os.path.isdir(os.path.join(scratch_dir, "model")) and os.path.isdir(os.path.join(scratch_dir, "runs"))
+
+    # A second run into the same folder joins the history.
+    MD.train_job(spark, sf001, scratch_dir)
+    runs = spark.read.parquet(os.path.join(scratch_dir, "runs"))
+    ranked = best_runs(runs).collect()
+    assert len(ranked) == 2 and all(os.path.isdir(r.artifact_uri) for r in ranked)
+    recorded = {m.key: m.value for m in runs.first().metrics}
+    assert math.isclose(recorded["cv_r2_std"], rows["cv"].r2_std)

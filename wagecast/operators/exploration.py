@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagecast import spec
 from wagecast.functions import columns as C
-from wagecast.operators.ranking import quantiles_wide
+from wagecast.operators.ranking import join_small, quantiles_wide
 
 
 def drop_critical_nulls(df: DataFrame, columns=None) -> DataFrame:
@@ -114,3 +114,22 @@ def preview(df: DataFrame, key, n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``key``: a stable head() for a table without row order."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.orderBy(*keys).limit(n)
+
+
+def skill_premium(postings: DataFrame) -> DataFrame:
+    """Per skill: postings that list it, their mean salary, and how that compares with others of their level.
+
+    ``expected_salary`` is what these postings would pay on average if each paid
+    the mean of its experience level; ``premium`` is the ratio to it. Skills are
+    compared without outer white space and in lower case, once per posting.
+    """
+    level, salary = "experience_level", F.col(spec.TARGET)
+    levels = postings.groupBy(level).agg(F.avg(salary).alias("level_mean"))
+    items = F.transform(F.split("required_skills", ","), lambda item: F.lower(C.strip_white(item)))
+    skills = F.explode(F.array_distinct(F.filter(items, lambda item: item != ""))).alias("skill")
+    counts = postings.select(level, salary.alias("salary"), skills).groupBy("skill", level).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("salary").alias("total"))
+    per = join_small(counts, levels, level).groupBy("skill").agg(
+        F.sum("n").alias("n_postings"), (F.sum("total") / F.sum("n")).alias("mean_salary"),
+        (F.sum(F.col("n") * F.col("level_mean")) / F.sum("n")).alias("expected_salary"))
+    return per.withColumn("premium", F.try_divide("mean_salary", "expected_salary"))

@@ -11,7 +11,10 @@ value held by a third of all rows is still one row here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagecast.session import freeze, shuffle_partitions
@@ -134,3 +137,32 @@ def seeded_rank(df: DataFrame, key: str, seed: int = 42) -> DataFrame:
     keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))).withColumn("_one", F.lit(1))
     ranked = running_totals(keyed, ["_h", key], ["_one"])
     return ranked.withColumnRenamed("_before__one", "_rank").drop("_h", "_one")
+
+
+# Places in a hash's order are found by counting this many of its bits at a time, then by sorting few rows.
+COUNTED_BITS, SORTED_ROWS = 12, 10_000
+
+
+def first_share(df: DataFrame, key: str, share: float, seed: int = 42) -> Column:
+    """Condition that holds for exactly ceil(``share`` x n) rows, the first in ``seeded_rank``'s order of ``key``.
+
+    Only the keys' hashes are counted, by their leading bits, and then the rows of the one
+    bucket in which the last such row lies; no row is moved. Keys must be unique.
+    """
+    place, name = F.xxhash64(F.lit(seed), F.col(key)), F.coalesce(F.col(key).cast("string"), F.lit(""))
+    bits, left = 64, None
+    while True:
+        bits -= COUNTED_BITS
+        sizes = sorted(tuple(row) for row in df.groupBy(F.shiftright(place, bits)).count().collect())
+        if left is None:
+            left = math.ceil(Fraction(str(share)) * sum(n for _, n in sizes))
+        if left == 0:
+            return F.lit(False)
+        for bucket, n in sizes:
+            if left <= n:
+                break
+            left -= n
+        df = df.where(F.shiftright(place, bits) == bucket)
+        if n <= SORTED_ROWS:
+            last = sorted(tuple(row) for row in df.select(place, name).collect())[left - 1]
+            return (place < last[0]) | ((place == last[0]) & (name <= last[1]))

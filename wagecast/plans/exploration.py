@@ -13,6 +13,7 @@ from wagecast import spec
 from wagecast.functions import columns as C
 from wagecast.operators import exploration as X
 from wagecast.operators import profiling as P
+from wagecast.operators.cleaning import clean_postings
 from wagecast.sources.tables import read_table
 
 # White space as Python's str.strip() removes it, for the DuckDB restatements.
@@ -313,3 +314,17 @@ def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TARGET_SUMMARY_SQL = """SELECT split, count(*) AS n_rows, CAST(21 AS INTEGER) AS n_features, avg(salary_usd) AS target_mean,
   stddev_samp(salary_usd) AS target_std FROM feature_splits GROUP BY split"""
+
+
+def skill_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills pay: salaries of the cleaned postings by skill, beside those of the same experience levels."""
+    return X.skill_premium(clean_postings(_postings(spark, data_dir)))
+
+
+SKILL_PREMIUM_SQL = f"""WITH first AS (SELECT * FROM job_postings QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY ingested_at, batch_id) = 1),
+c AS (SELECT *, avg(salary_usd) OVER (PARTITION BY experience_level) AS expected FROM first
+  WHERE salary_usd IS NOT NULL AND experience_level IS NOT NULL AND employment_type IS NOT NULL),
+s AS (SELECT DISTINCT job_id, salary_usd, expected, unnest(list_transform(string_split(required_skills, ','),
+  lambda x: lower(regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')))) AS skill FROM c)
+SELECT skill, count(*) AS n_postings, avg(salary_usd) AS mean_salary, avg(expected) AS expected_salary,
+  avg(salary_usd) / nullif(avg(expected), 0) AS premium FROM s WHERE skill <> '' GROUP BY skill"""

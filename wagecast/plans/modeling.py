@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 import os
 import threading
 import uuid
@@ -23,8 +22,8 @@ from wagecast.operators import cleaning as CL
 from wagecast.operators import preprocessing as PP
 from wagecast.operators import training as T
 from wagecast.operators import validation as V
-from wagecast.operators.ranking import seeded_rank
-from wagecast.session import job_dir
+from wagecast.operators.ranking import first_share
+from wagecast.session import freeze, job_dir
 from wagecast.sources.tables import read_table, table_path
 
 _MEMO: dict = {}
@@ -51,11 +50,8 @@ def _memo(spark: SparkSession, key: tuple, build):
 # --- splitting -----------------------------------------------------------------------------------
 
 def split_rows(df: DataFrame, key: str = "job_id", test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split``: exactly ceil(test_fraction x n) rows are 'test', chosen by a seeded rank of the key."""
-    ranked = seeded_rank(df, key, seed)
-    n = ranked.count()
-    k = math.ceil(test_fraction * n)
-    return ranked.withColumn("split", F.when(F.col("_rank") < k, "test").otherwise("train")).drop("_rank")
+    """Add ``split``: exactly ceil(test_fraction x n) rows are 'test', chosen by a seeded hash of the key."""
+    return df.withColumn("split", F.when(first_share(df, key, test_fraction, seed), "test").otherwise("train"))
 
 
 def cleaned_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +94,8 @@ def _prepared_splits(spark, data_dir, staged: bool = False):
         postings = read_table(spark, data_dir, "job_postings")
         if staged:
             postings = staged_postings(postings)
-        rows = split_rows(CL.engineer_features(CL.clean_postings(postings))).cache()
+        # Stored, as fitting reads them about ten times.
+        rows = split_rows(freeze(CL.engineer_features(CL.clean_postings(postings))))
         model = PP.fit_preprocessing(rows.where(F.col("split") == "train"))
         return rows, model
     return _memo(spark, ("prepared", staged, *table_state(spark, data_dir, "job_postings")), build)
@@ -129,7 +126,7 @@ def _split_tables(splits: DataFrame):
 def _assembled(train: DataFrame, test: DataFrame, k: int = 5, seed: int = 42):
     train_f = T.assign_folds(train, "job_id", k, seed)
     a_train = T.training_frame(train_f, spec.MODEL_FEATURES, "job_id", keep=["fold"])
-    a_test = T.assemble(test, spec.MODEL_FEATURES, keep=["job_id"]).cache()
+    a_test = T.assemble(test, spec.MODEL_FEATURES, keep=["job_id"])
     return a_train, a_test
 
 
@@ -165,11 +162,9 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _search(spark, key, a_train, space=spec.SearchSpace()):
     def build():
         # Folds of their own: those of the baseline can't be joined to equal ones.
-        data = T.assign_folds(a_train.drop("fold"), "job_id", space.n_folds).cache()
-        try:
-            return T.tune(data, space)
-        finally:
-            data.unpersist()
+        folds = T.assign_folds(a_train.select("job_id"), "job_id", space.n_folds)
+        parts = a_train.rdd.getNumPartitions()
+        return T.tune(freeze(a_train.drop("fold").join(folds, "job_id").repartition(parts, "job_id").sortWithinPartitions("job_id")), space)
     return _memo(spark, ("search",) + key, build)
 
 
@@ -235,7 +230,11 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_on_splits(spark: SparkSession, splits: DataFrame, key: tuple, out_dir: str) -> DataFrame:
-    """Gate the splits, cross-validate, choose the model, report per split and save everything."""
+    """Gate the splits, cross-validate, choose the model, report per split and save everything.
+
+    Each output has a folder of its own per run under ``out_dir``, so runs share
+    one history: ``runs`` lists those that finished.
+    """
     train, test = _split_tables(splits)
     gate = V.split_checks(train.drop("job_id"), test.drop("job_id"))
     failed = [r["check_name"] for r in gate.collect() if not r["passed"]]
@@ -251,15 +250,17 @@ def train_on_splits(spark: SparkSession, splits: DataFrame, key: tuple, out_dir:
     rows = [("cv", cv["n_rows"], cv["cv_r2"], cv["cv_rmse"], cv["cv_mae"], cv["cv_mape"], cv["cv_r2_std"])]
     rows += [(s, per[s]["n_rows"], per[s]["r2"], per[s]["rmse"], per[s]["mae"], per[s]["mape"], None) for s in ("train", "test")]
     result = spark.createDataFrame(rows, "split string, n_rows bigint, r2 double, rmse double, mae double, mape double, r2_std double")
-    model.write().save(os.path.join(out_dir, "model"))
-    spark.createDataFrame([(json.dumps({"features": spec.MODEL_FEATURES}),)], "v string").coalesce(1).write.mode(
-        "errorifexists").text(os.path.join(out_dir, "model_features"))
-    importance_frame(spark, model).write.mode("errorifexists").option("header", True).csv(os.path.join(out_dir, "feature_importance"))
-    result.write.mode("errorifexists").parquet(os.path.join(out_dir, "metrics"))
+    run_id = uuid.uuid4().hex
+    place = lambda name: os.path.join(out_dir, name, f"run={run_id}")
+    model.write().save(place("model"))
+    spark.createDataFrame([(json.dumps({"features": spec.MODEL_FEATURES}),)], "v string").coalesce(1).write.text(place("model_features"))
+    importance_frame(spark, model).write.option("header", True).csv(place("feature_importance"))
+    result.write.parquet(place("metrics"))
+    # The record comes last: a run that is listed is complete.
     record_run(spark, os.path.join(out_dir, "runs"), "pay-estimator-train", T.params_dict(c["params"]),
-               {f"{s}_{m}": v for s, _, r2, rmse, mae, mape, _ in rows
-                for m, v in (("r2", r2), ("rmse", rmse), ("mae", mae), ("mape", mape))},
-               {"chosen": c["chosen"], "tuned": str(c["tuned"])}, os.path.join(out_dir, "model"))
+               {f"{s}_{m}": v for s, _, r2, rmse, mae, mape, r2_std in rows
+                for m, v in (("r2", r2), ("rmse", rmse), ("mae", mae), ("mape", mape), ("r2_std", r2_std))},
+               {"chosen": c["chosen"], "tuned": str(c["tuned"])}, place("model"), run_id)
     return result
 
 
@@ -269,9 +270,9 @@ def train_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def record_run(spark: SparkSession, path: str, experiment: str, params: dict, metrics: dict, tags: dict,
-               artifact_uri: str) -> str:
+               artifact_uri: str, run_id: str | None = None) -> str:
     """Append one finished run (parameters, metrics, tags) to the runs table; returns its id."""
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     row = (run_id, experiment, f"{experiment}-{now:%Y%m%d%H%M%S}", "FINISHED", now, now,
            [(k, str(v)) for k, v in params.items()],

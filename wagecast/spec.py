@@ -147,6 +147,7 @@ class DriftSettings:
     alert_share: float = 0.30
     alert_prediction_score: float = 0.15
     small_sample_rows: int = 1000
+    exact_rows: int = 20_000
     p_value: float = 0.05
 
 
@@ -182,8 +183,8 @@ class SearchSpace:
     min_child_weight: tuple = (0.5, 8.0)
     subsample: tuple = (0.6, 1.0)
     colsample: tuple = (0.6, 1.0)
-    max_trials: int = 50
-    timeout_seconds: float = 600.0
+    max_trials: int = 8
+    timeout_seconds: float = 300.0
     n_folds: int = 3
     seed: int = 42
 
