@@ -5,6 +5,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 
 from wagecast.plans import preparation as PR
 from wagecast.plans import serving as S
@@ -69,7 +70,9 @@ def test_validation_agrees_with_brute_force(spark, odd):
     assert got == want
 
 
-def test_prediction_reuse_matches_sequential_rule(spark, odd):
+@pytest.mark.parametrize("listed", [10, 1000])
+def test_prediction_reuse_matches_sequential_rule(spark, odd, monkeypatch, listed):
+    monkeypatch.setattr("wagecast.operators.reuse.LISTED_REQUESTS", listed)
     got = {r.request_id: r.from_cache for r in S.prediction_reuse(spark, odd).collect()}
     req = _requests(odd)
     req["valid"] = [_valid(r) for _, r in req.iterrows()]

@@ -7,6 +7,7 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
@@ -43,24 +44,68 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     return df
 
 
-def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
+DAY = "log_date"
+
+
+def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
+    """The days for which a log folder has a ``log_date=...`` folder, ascending; none if it isn't kept by day."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(target):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(target)]
+    return sorted(dt.date.fromisoformat(day) for day in (name.removeprefix(f"{DAY}=") for name in names if name.startswith(f"{DAY}="))
+                  if day[:1].isdigit())
+
+
+def read_log_folder(spark: SparkSession, path: str, last_days: int | None = None) -> DataFrame:
     """Read one Parquet file or every Parquet file of a folder, aligning columns by name.
 
     Files written by older writers may lack newer columns; those read as NULL.
-    Raises FileNotFoundError when the path holds no Parquet file; a log that is
-    there but can't be read raises Spark's own error.
+    Of a log kept by day, ``last_days`` reads only the newest day and so many
+    before it; other folders aren't even listed. Raises FileNotFoundError when the
+    path holds no Parquet file; a log that is there but can't be read raises
+    Spark's own error.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no Parquet log found at {path}")
-    reader = spark.read.options(mergeSchema="true", pathGlobFilter="*.parquet", recursiveFileLookup="true")
+    reader = spark.read.options(mergeSchema="true", pathGlobFilter="*.parquet")
+    days = stored_days(spark, path)
     try:
-        return reader.parquet(path)
+        if not days:
+            return reader.option("recursiveFileLookup", "true").parquet(path)
+        if last_days is None:
+            return reader.parquet(path)
+        first = days[-1] - dt.timedelta(days=last_days)
+        folders = [os.path.join(path, f"{DAY}={day}") for day in days if day >= first]
+        return reader.option("basePath", path).parquet(*folders).where(F.col(DAY) >= F.lit(first))
     except AnalysisException as exc:
         if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         raise FileNotFoundError(f"no Parquet log found at {path}") from exc
 
 
+def store_by_day(log: DataFrame, path: str) -> list[dt.date | None]:
+    """Bring the store at ``path`` up to date with ``log``, a folder per ``log_date``; returns the days written.
+
+    Only days whose rows differ in number or content are written, each as a
+    whole; other days stay as they are. So a log that has grown adds its new rows,
+    and storing it again changes nothing. Rows without a day go to a folder of
+    their own. A store holds one log.
+    """
+    spark = log.sparkSession
+    columns = [c for c in log.columns if c != DAY]
+    content = F.sum(F.xxhash64(*columns).cast("decimal(20, 0)"))
+    digests = lambda rows: {tuple(r) for r in rows.groupBy(DAY).agg(F.count(F.lit(1)), content).collect()}
+    known = digests(spark.read.schema(log.schema).parquet(path)) if path_exists(spark, path) else set()
+    days = [day for day, *_ in digests(log) - known]
+    if days:
+        changed = F.col(DAY).isin([day for day in days if day]) | (F.col(DAY).isNull() & F.lit(None in days))
+        (log.where(changed).hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY).parquet(path))
+    return sorted(days, key=lambda day: day or dt.date.min)
+
+
 POSTINGS_CSV_SCHEMA = (
     "job_id string, job_title string, salary_usd bigint, salary_currency string, experience_level string, "
     "employment_type string, company_location string, company_size string, employee_residence string, "
