@@ -23,8 +23,8 @@ from wagecast.session import ship_package
 from wagecast.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-# Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+# Encoded words that a Python worker remembers before it starts afresh, and the longest of them in characters.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 200_000, 100
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
@@ -108,7 +108,9 @@ class _Words(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         words = self.bpe.words(chunk)
-        self[chunk] = ids = self.bpe.merge(chunk) if words == [chunk] else b"".join(self[w] for w in words)
+        ids = self.bpe.merge(chunk) if words == [chunk] else b"".join(self[w] for w in words)
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = ids
         return ids
 
 
