@@ -2,7 +2,7 @@
 
 The typical document of a group is described by the mean and covariance of the
 half of its statistic vectors that lie closest together (minimum covariance
-determinant, approached by concentration steps from the medians). A document far
+determinant, approached by concentration steps from the medians until they gain nothing more). A document far
 from it by Mahalanobis distance is rejected.
 """
 
@@ -20,9 +20,11 @@ from wagecast.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Sources with fewer documents in a language share one group; if that is smaller still, it has no outliers.
+# Sources with fewer documents in a language share one group. If that is smaller still, its documents are compared with
+# all of their language; those of a language with fewer documents, with all there are.
 LEAST_GROUP = 50
-STEPS = 3
+# Concentration steps go on while they shrink the covariances' log-determinants by more than this, all groups together.
+LEAST_GAIN = 0.01
 # Median and far tail (one in a million) of the chi-square distribution with four degrees of freedom.
 CHI2_MEDIAN, CHI2_CUTOFF = 3.357, 33.38
 # Least standard deviation of each statistic, so that a group in which one never varies still has a shape.
@@ -74,21 +76,25 @@ def distances(points: DataFrame, group: list[str]) -> DataFrame:
     """Add ``distance``: squared Mahalanobis distance of every point from its group's typical points.
 
     ``points`` has the columns of STATISTICS. The distance is scaled so that its
-    median is that of the chi-square distribution; it is NULL in small groups.
+    median is at most that of the chi-square distribution.
     """
     names = list(STATISTICS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
     quartiles = points.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"_q_{x}") for x in names])
-    shape = quartiles.where(F.col("_n") >= LEAST_GROUP).select(
+        *[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(f"_q_{x}") for x in names])
+    shape = quartiles.select(
         *group, *[F.col(f"_q_{x}")[1].alias(f"_m_{x}") for x in names],
         *[(F.pow((F.col(f"_q_{a}")[2] - F.col(f"_q_{a}")[0]) / 1.349, F.lit(2)) if a == b else F.lit(0.0)).alias(f"_c_{a}_{b}")
           for a, b in pairs])
-    for step in range(STEPS + 1):
+    sizes: list[float] = []
+    while True:
+        shape = factored(shape)
+        sizes.append(shape.agg(F.sum(reduce(add, (2 * F.log(f"_l_{i}_{i}") for i in range(len(names)))))).first()[0] or 0.0)
         # Groups are few against documents; where one holds most rows the join is split by the runtime.
-        far = with_distance(points.join(factored(shape), group, "left")).select(*points.columns, "distance")
+        far = with_distance(points.join(shape, group)).select(*points.columns, "distance")
         middle = freeze(far.groupBy(*group).agg(F.percentile_approx("distance", 0.5, 1000).alias("_middle")))
-        if step == STEPS:
+        # The first shape comes from quartiles, without covariances, so its determinant compares with no other.
+        if len(sizes) > 2 and sizes[-2] - sizes[-1] <= LEAST_GAIN:
             return far.join(middle, group).withColumn(
                 "distance", F.col("distance") * CHI2_MEDIAN / F.greatest("_middle", F.lit(CHI2_MEDIAN))).drop("_middle")
         half = far.join(middle, group).where("distance <= _middle")
@@ -118,6 +124,30 @@ def with_distance(points: DataFrame) -> DataFrame:
     return points.withColumn("distance", reduce(add, (F.col(f"_z_{i}") * F.col(f"_z_{i}") for i in range(len(names)))))
 
 
+def comparisons(points: DataFrame) -> DataFrame:
+    """(_lang, _source, _group, _own): the groups that the documents of each source help to describe.
+
+    ``_own`` marks the one in which they are judged themselves.
+    """
+    sizes = points.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_size"))
+    small = F.when(F.col("_size") < LEAST_GROUP, F.col("_size")).otherwise(0)
+    languages = freeze(sizes.groupBy("_lang").agg(F.sum(small).alias("_rest"), F.sum("_size").alias("_total")))
+    lacking = F.col("_rest").between(1, LEAST_GROUP - 1)
+    rare = languages.where(lacking & (F.col("_total") < LEAST_GROUP)).count() > 0
+    named = lambda kind, *columns: F.struct(F.lit(kind).alias("kind"), *[F.col(c).alias(c[1:]) for c in columns])
+    language = F.struct(F.lit("language").alias("kind"), F.col("_lang").alias("lang"), F.lit("").alias("source"))
+    own = (F.when(F.col("_size") >= LEAST_GROUP, named("source", "_lang", "_source"))
+           .when(F.col("_rest") >= LEAST_GROUP, language.withField("kind", F.lit("small sources")))
+           .when(F.col("_total") >= LEAST_GROUP, language)
+           .otherwise(language.withField("kind", F.lit("all")).withField("lang", F.lit(""))))
+    helped = F.array_compact(F.array(
+        F.col("_own_group"), F.when(lacking & (F.col("_total") >= LEAST_GROUP), language),
+        F.when(F.lit(rare), language.withField("kind", F.lit("all")).withField("lang", F.lit("")))))
+    return (sizes.join(languages, "_lang").withColumn("_own_group", own)
+            .select("_lang", "_source", "_own_group", F.explode(F.array_distinct(helped)).alias("_group"))
+            .select("_lang", "_source", "_group", (F.col("_group") == F.col("_own_group")).alias("_own")))
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics, base_failed, distance, kept) of every document.
 
@@ -133,10 +163,8 @@ def judge(docs: DataFrame) -> DataFrame:
         "base_failed": base_failed(), "log_words": F.log(words), "word_length": F.col("word_chars") / words,
         "symbol_share": F.col("n_symbols") / words, "repeat_share": F.col("n_repeat_words") / words}))
     shaping = points.where("not base_failed")
-    sizes = shaping.groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_size"))
-    grouped = shaping.join(sizes, ["_lang", "_source"]).withColumn(
-        "_source", F.when(F.col("_size") >= LEAST_GROUP, F.col("_source"))).drop("_size")
-    judged = distances(grouped.withColumn("_source", F.concat(F.lit("="), "_source")).fillna("", ["_source"]), ["_lang", "_source"])
+    compared = distances(shaping.join(comparisons(shaping), ["_lang", "_source"]), ["_group"])
+    judged = compared.where("_own").drop("_group", "_own")
     whole = judged.unionByName(points.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     return whole.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CHI2_CUTOFF))
 
