@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from wagecast.llm import chat, contamination, pseudonyms, simhash, toxicity
+from wagecast.llm import chat, contamination, hosts, pseudonyms, simhash, toxicity
 
 
 def folder(size):
@@ -72,6 +72,48 @@ def test_pseudonyms_keep_formats(spark):
     assert no_date == "2001-02-30" and email.endswith("@mail.example.com") and all(int(x) < 256 for x in address.split("."))
 
 
+def test_more_formats(spark):
+    # Made up for the test: none of these belongs to anyone.
+    text = "12/25/1990, 02/30/1990, +49 30 1234567, +49301234567, 4111 1111 1111 1112"
+    changed = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    month_first, no_date, phone, plain, card = changed["text"].split(", ")
+    assert re.fullmatch(r"(0\d|1[0-2])/(1[3-9]|2\d|3[01])/\d{4}", month_first) and month_first != "12/25/1990"
+    assert no_date == "02/30/1990" and changed["n_replaced"] == 4
+    assert re.fullmatch(r"\+49 \d\d \d{7}", phone) and phone.replace(" ", "") == plain != "+49301234567"
+    assert sum(sum(map(int, str(int(d) * (1 + i % 2)))) for i, d in enumerate(reversed(card.replace(" ", "")))) % 10
+
+
+def test_card_numbers_and_dates_are_one_to_one(spark):
+    numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("n"))
+    changed = numbers.select("n", pseudonyms.permuted_card(F.col("n"), "key").alias("m"))
+    valid = lambda n: pseudonyms.check_digit(F.substr(n, F.lit(1), F.lit(3))) == F.right(n, F.lit(1))
+    assert changed.select("m").distinct().count() == 10_000
+    assert changed.where(valid(F.col("n")) != valid(F.col("m"))).count() == 0
+    days = spark.range(146_097).select(F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int")).alias("day")).where(
+        F.day("day") > 12).select(F.date_format("day", "MM/dd/yyyy").alias("d"))
+    other = days.select(pseudonyms.permuted_month_first(F.col("d"), "key").alias("d"))
+    assert other.distinct().exceptAll(days).count() == 0 and other.distinct().count() == days.count()
+
+
+def test_disguised_insults():
+    lexicon = toxicity.Lexicon({"ciown": 5.0})
+    assert [round(x) for x in toxicity.excess(["clown", "c1own", "CL0WN", "clown fish", "crown"], lexicon, ("clown fish",))] == [5, 5, 5, 0, 0]
+
+
+def test_url_rules_and_reputation(spark):
+    pages = [(i, f"http://bad.example.org/{i}") for i in range(60)] + [(100 + i, f"http://good.example.org/{i + 100}?x=1") for i in range(60)]
+    pages += [(200, "http://Bad.example.org/new"), (201, "HTTP://a.EXAMPLE.com/en/1"), (202, "x://www.example.com/en/1"),
+              (203, "x://a.net/es/"), (204, None), (205, "no scheme"), (206, "x://mynet/es/")]
+    labels = [(i, 0) for i in range(60)] + [(i + 100, 1) for i in range(60)] + [(None, 0), (5, 1)]
+    judged = hosts.judge(hosts.with_outcomes(spark.createDataFrame(pages, "page_id long, url string"),
+                                             spark.createDataFrame(labels, "doc_id long, quality int")))
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in judged.collect()}
+    assert len(found) == len(pages) == judged.count()
+    assert all(found[i] == (None, "block") for i in [*range(60), 200]) and all(found[100 + i] == (None, "allow") for i in range(60))
+    assert found[201] == ("example.com/en/", "block") and found[202] == ("www.example.com/en/", "allow")
+    assert found[203] == ("net/es/", "block") and found[204][0] is found[205][0] is found[206][0] is None
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(10_000).select(pseudonyms.permuted_digits(F.lpad(F.col("id").cast("string"), 4, "0"), "key", "x").alias("n"))
     assert numbers.distinct().where("n rlike '^[0-9]{4}$'").count() == 10_000

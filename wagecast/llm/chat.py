@@ -42,7 +42,7 @@ def threads(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """(tree, leaf, rank, message, depth): the messages on the best ``branches`` branches of every tree.
 
-    ``messages`` has tree, message, parent and score; (tree, message) is unique.
+    ``messages`` has tree (no NULLs), message, parent and score; (tree, message) is unique.
     A branch ranks by the mean score of its messages, then by its leaf's number;
     NULL scores count as 0. A reply to a missing message starts a branch. Messages
     that answer each other in a circle belong to none. ``depth`` counts from the leaf.
@@ -90,8 +90,10 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     A message reads START role newline text END newline. Control strings inside
     roles and texts are escaped, and new lines in roles become spaces; NULL counts as
     empty. ``loss_spans`` (start from 0, length, in code points) marks the texts to
-    learn from, those of the assistant.
+    learn from, those of the assistant. Messages whose tree is NULL form one tree.
     """
+    # Wrapped, a NULL is equal to itself in the joins.
+    messages = messages.withColumn("tree", F.struct(F.col("tree").alias("id")))
     path = best_branches(messages, branches)
     role = escape(F.translate(F.coalesce("role", F.lit("")), "\n", " "))
     body = escape(F.coalesce("text", F.lit("")))
@@ -104,7 +106,7 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     gathered = placed.groupBy("tree", "rank").agg(
         F.sort_array(F.collect_list(F.struct("at", "piece"))).alias("pieces"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"))
-    return gathered.select("tree", "rank", F.array_join("pieces.piece", "").alias("conversation"), "loss_spans")
+    return gathered.select(F.col("tree.id").alias("tree"), "rank", F.array_join("pieces.piece", "").alias("conversation"), "loss_spans")
 
 
 def read_turns(conversation: Column) -> Column:

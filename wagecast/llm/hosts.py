@@ -23,8 +23,6 @@ LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "ne.jp
 MAX_POOR_SHARE = 0.2
 # Standard deviations between a posterior's mean and its lower bound: 95 % lie above.
 BOUND = 1.645
-# One sign of junk in so many characters of HTML makes a page poor.
-JUNK_EVERY = 50
 
 
 def host(url: Column) -> Column:
@@ -46,10 +44,17 @@ def matching_rule(rules=RULES) -> Column:
     return F.coalesce(*fits)
 
 
-def poor_page(html: Column) -> Column:
-    """Whether a page is littered with junk signs; NULL and empty pages are not."""
-    html = F.coalesce(html, F.lit(""))
-    return F.regexp_count(html, F.lit(r"[#*$%|]")) * JUNK_EVERY > F.length(html)
+def with_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``poor``: whether the page's document is labelled poor; NULL if it has no label.
+
+    A page shows the document whose id is the last number in its URL's path.
+    ``labels`` has doc_id and quality (0 or 1); a document with several labels
+    is poor if one of them says so.
+    """
+    shown = F.regexp_extract(path(F.col("url")), r"(\d+)\D*$", 1).try_cast("long")
+    known = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("_shown")).agg(
+        (F.min("quality") == 0).alias("poor"))
+    return pages.withColumn("_shown", shown).join(known, "_shown", "left").drop("_shown")
 
 
 def reputation(outcomes: DataFrame) -> DataFrame:
@@ -98,12 +103,12 @@ def _shrunk(level: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules=RULES, max_poor_share: float = MAX_POOR_SHARE) -> DataFrame:
     """(page_id, host, path, rule, verdict, poor_bound) of every page.
 
+    ``pages`` has page_id, url and poor, the labelled outcome if there is one.
     The longest fitting rule decides, else the reputation of the page's host.
     URLs that are NULL or lack :// share the empty host. Every row gets a
     verdict, repeated ones too.
     """
-    parsed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
-                          poor_page(F.col("html")).alias("poor"))
+    parsed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), "poor")
     known = reputation(parsed.select("host", "poor")).select("host", "poor_bound")
     rule = matching_rule(rules)
     return parsed.join(known, "host").withColumn("_rule", rule).select(
@@ -113,5 +118,6 @@ def judge(pages: DataFrame, rules=RULES, max_poor_share: float = MAX_POOR_SHARE)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on the URL of every page; pages littered with junk signs count as poor outcomes of their host."""
-    return judge(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    """Verdict on the URL of every page; labelled documents on a host's pages make its reputation."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url"])
+    return judge(with_outcomes(pages, read_table(spark, data_dir, "labels", ["doc_id", "quality"])))

@@ -25,8 +25,8 @@ from wagecast.sources.tables import read_table
 # Greek and Cyrillic letters that look like the Latin letters below them.
 LOOK_ALIKES = ("αβεικνορτυχаеорсухікјѕмтвнԁԛԝ",
                "abeiknoptuxaeopcyxikjsmtbhdqw")
-# Digits and signs written for letters.
-SUBSTITUTES = ("013457@$", "oieastas")
+# Digits and signs written for letters; 1 stands for i and for l, so these three become one.
+SUBSTITUTES = ("013457@$l", "oieastasi")
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalpha() and chr(c) not in SUBSTITUTES[0])
 FOLDED = str.maketrans(LOOK_ALIKES[0] + SUBSTITUTES[0] + SEPARATORS,
                        LOOK_ALIKES[1] + SUBSTITUTES[1] + " " * len(SEPARATORS))
@@ -66,9 +66,10 @@ def automaton(entries: tuple[tuple[str, float], ...], exceptions: tuple[str, ...
     for text, weight in entries:
         found.add_word(f" {text}", weight)
     for phrase in exceptions:
-        inside = sum(weight for text, weight in entries if f" {text}" in f" {phrase}")
+        phrase = fold(phrase)
+        inside = sum(weight for text, weight in entries if f" {text}" in phrase)
         if inside:
-            found.add_word(f" {phrase} ", -inside)
+            found.add_word(phrase, -inside)
     if len(found):
         found.make_automaton()
     return found
