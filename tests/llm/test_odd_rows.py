@@ -23,7 +23,7 @@ def operators(spark):
         "contamination": lambda d: contamination.contamination(d, items),
         "toxicity": lambda d: toxicity.scored(d, labels), "quality": quality.judge,
         "hosts": lambda d: hosts.judge(d.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"),
-                                                F.col("text").alias("html"))),
+                                                (F.col("doc_id") == 1).alias("poor"))),
     }
 
 
@@ -44,6 +44,24 @@ def test_filters_keep_columns(spark):
     assert simhash.deduplicate(docs).columns == docs.columns
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    passage = "".join(f"{i} of many words, " for i in range(30))
+    docs = spark.createDataFrame([(None, passage + "\nsame"), (None, "x" * 50 + passage), (None, "y" * 700 + "\nsame"), (7, "same")],
+                                 "doc_id long, text string")
+    removed = sorted(r["n_removed"] for r in repeats.remove_repeats(docs.where("doc_id is null or doc_id = 7")).collect())
+    assert removed[0] == 0 and sum(n >= len(passage) for n in removed) == 2
+    kept = lines.deduplicate_lines(docs).collect()
+    assert sum("same" in r["text"] for r in kept) == 1 and [r["doc_id"] for r in kept].count(None) == 3
+
+
+def test_conversation_without_an_id(spark):
+    # Made-up turns for the test.
+    turns = spark.createDataFrame([(None, 1, "user", "q"), (None, 2, "assistant", "a"), (1, 1, "user", "x")],
+                                  "conv_id long, turn long, role string, text string")
+    found = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat.conversation_digests(turns).collect()}
+    assert found == {None: (2, 1), 1: (1, 0)}
+
+
 def test_no_conversation(spark):
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.conversation_digests(turns).collect() == []

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagecast.llm.identity import with_own_ids
 from wagecast.session import freeze, ship_package, shuffle_partitions
 from wagecast.sources.tables import read_table
 
@@ -33,7 +34,6 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
 # Phrases or strings compared in one group, about.
 BUCKET_BYTES = 64 << 20
-NO_ID = 2 ** 63 - 1
 # Stands for "several phrases" where one phrase is expected.
 SEVERAL = 0
 
@@ -223,13 +223,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` is the UTF-8 text without the bytes covered by any string of LENGTH
     bytes that also starts earlier: in a document with a smaller doc_id, or
     further left in the same one. ``n_spans`` counts the removed runs. A cut may
-    split a character, so ``kept`` is binary. NULL counts as empty; documents
-    without an id come last. Rows that share a doc_id count as one document and
+    split a character, so ``kept`` is binary. NULL counts as empty; rows
+    without an id come last, each as a document of its own. Rows that share a doc_id count as one document and
     lose bytes in the same places.
     """
     ship_package(docs.sparkSession)
-    data = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    numbered, last = with_own_ids(docs.select("doc_id", "text"))
+    data = numbered.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     places = repeated_strings(data)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,7 +250,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     result = data.join(places, "doc_id", "left").mapInPandas(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
-    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    return result.withColumn("doc_id", F.when(F.col("doc_id") <= last, F.col("doc_id")))
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
