@@ -133,20 +133,30 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None
      .partitionBy(partition_by).csv(path))
 
 
-def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
+# Column for the texts of a row that are no numbers but should be: from column name to text, NULL if there are none.
+UNPARSED = "unparsed_numbers"
+
+
+def read_postings_csv(spark: SparkSession, path: str, keep_unparsed: bool = False) -> DataFrame:
     """Read one landed posting CSV (header row, double-quote escaping, dates kept as text).
 
     Headings are tidied and columns found by name, in any order. Fields that
     are empty or hold one of ``MISSING_TEXTS`` become NULL, as do numbers that
-    don't parse; other text stays as it is. Fails on a missing path or when no
-    data row is present.
+    don't parse; ``keep_unparsed`` adds the column UNPARSED with their texts. Other
+    text stays as it is. Fails on a missing path or when no data row is present.
     """
     df = standardize_columns(spark.read.options(**CSV_OPTIONS).csv(path))
     if df.isEmpty():
         raise ValueError(f"no posting rows in {path}")
     types = dict(field.split(" ") for field in POSTINGS_CSV_SCHEMA.split(", "))
-    return df.select(*[F.when(~F.col(c).isin(MISSING_TEXTS), F.col(c)).try_cast(types.get(c, "string")).alias(c)
-                       for c in df.columns])
+    given = {c: F.when(~F.col(c).isin(MISSING_TEXTS), F.col(c)) for c in df.columns}
+    typed = [text.try_cast(types.get(c, "string")).alias(c) for c, text in given.items()]
+    if keep_unparsed:
+        texts = F.map_from_entries(F.array_compact(F.array(*[
+            F.when(text.isNotNull() & text.try_cast(types[c]).isNull(), F.struct(F.lit(c), text))
+            for c, text in given.items() if types.get(c, "string") != "string"]).cast("array<struct<key:string,value:string>>")))
+        typed.append(F.when(F.size(texts) > 0, texts).alias(UNPARSED))
+    return df.select(*typed)
 
 
 def aligned_union(old: DataFrame, new: DataFrame) -> DataFrame:
