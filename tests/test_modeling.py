@@ -83,6 +83,15 @@ def test_fit_standard_scale_is_population_std_of_prepared_values(spark, odd):
     assert math.isclose(scale["emp_full_time"].std, flags["s"][0], rel_tol=1e-9)
 
 
+def test_fitting_reads_stored_rows(spark, odd, monkeypatch, capsys):
+    seen, fit = [], MD.PP.fit_preprocessing
+    monkeypatch.setattr(MD.PP, "fit_preprocessing", lambda rows: seen.append(rows) or fit(rows))
+    MD.fit_standard_scale(spark, odd)
+    capsys.readouterr()
+    seen[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_preprocess_transform_standardises_train_rows(spark, sf001):
     out = MD.preprocess_transform(spark, sf001)
     stats = out.where("split = 'train'").agg(*[F.avg(c).alias(c) for c in ["years_experience", "industry_encoded"]]).first()

@@ -71,16 +71,22 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- fitted preprocessing --------------------------------------------------------------------------
 
+def _fitting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unscaled features of all cleaned postings, stored, as fitting reads them several times."""
+    roles = spec.FeatureSpec()
+    return freeze(cleaned_features(spark, data_dir).select(*roles.numeric, *roles.ordinal, *roles.categorical, *roles.flags))
+
+
 def fit_impute_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PP.fit_impute_cap(cleaned_features(spark, data_dir))
+    return PP.fit_impute_cap(_fitting_rows(spark, data_dir))
 
 
 def fit_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PP.fit_category_codes(cleaned_features(spark, data_dir))
+    return PP.fit_category_codes(_fitting_rows(spark, data_dir))
 
 
 def fit_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = PP.fit_preprocessing(cleaned_features(spark, data_dir))
+    model = PP.fit_preprocessing(_fitting_rows(spark, data_dir))
     return model.scale_table(spark)
 
 
