@@ -23,8 +23,8 @@ from wagecast.session import ship_package
 from wagecast.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-# Encoded words that a Python worker remembers before it starts afresh, and the longest of them in characters.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 200_000, 100
+# After so many new encoded words a Python worker forgets those unused since it last did so; and the longest it remembers.
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 250_000, 100
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
@@ -57,19 +57,21 @@ class Bpe:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, special)) + ")").split
-        self.bytes = printable_bytes()
+        chars = printable_bytes()
+        self.inner, self.last = [self.ids[c] for c in chars], [self.ids[c + self.end] for c in chars]
+        self.packed = [i.to_bytes(4, "little") for i in range(self.size)]
         self.known = _Words(self)
 
     def merge(self, word: str) -> bytes:
         """Token ids of one word, as little-endian unsigned 32-bit integers."""
-        chars = [self.bytes[b] for b in word.encode("utf-8", "replace")]
-        chars[-1] += self.end
-        symbols = [self.ids[c] for c in chars]
+        data = word.encode("utf-8", "replace")
+        symbols = list(map(self.inner.__getitem__, data))
+        symbols[-1] = self.last[data[-1]]
         n, size, rank_of = len(symbols), self.size, self.ranks.get
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         # An entry is rank * n + position of the left symbol: equal ranks merge from the left.
-        queue = [rank * n + i for i in range(n - 1)
-                 if (rank := rank_of(symbols[i] * size + symbols[i + 1])) is not None]
+        pairs = [a * size + b for a, b in zip(symbols, symbols[1:])]
+        queue = [rank * n + i for i, rank in enumerate(map(rank_of, pairs)) if rank is not None]
         heapq.heapify(queue)
         while queue:
             rank, i = divmod(heapq.heappop(queue), n)
@@ -85,13 +87,13 @@ class Bpe:
                     heapq.heappush(queue, rank * n + i)
             if (h := before[i]) >= 0 and (rank := rank_of(symbols[h] * size + merged)) is not None:
                 heapq.heappush(queue, rank * n + h)
-        return b"".join([s.to_bytes(4, "little") for s in symbols if s >= 0])
+        return b"".join([self.packed[s] for s in symbols if s >= 0])
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known.forget()
         parts = self.cuts(text) if "<|" in text else [text]
         return b"".join(self.special[part] if k % 2 else b"".join(map(self.known.__getitem__, chunks(fold(part))))
                         for k, part in enumerate(parts))
@@ -105,8 +107,17 @@ class _Words(dict):
 
     def __init__(self, bpe: Bpe):
         self.bpe = bpe
+        self.older: dict[str, bytes] = {}
+
+    def forget(self) -> None:
+        """Drop what wasn't used since the last call; frequent words thus stay, however many rare ones pass."""
+        self.older = dict(self)
+        self.clear()
 
     def __missing__(self, chunk: str) -> bytes:
+        if (ids := self.older.get(chunk)) is not None:
+            self[chunk] = ids
+            return ids
         words = self.bpe.words(chunk)
         ids = self.bpe.merge(chunk) if words == [chunk] else b"".join(self[w] for w in words)
         if len(chunk) <= LONGEST_REMEMBERED:
