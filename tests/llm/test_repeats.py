@@ -1,8 +1,11 @@
 """Removed strings against a search through all strings of the corpus."""
 
 import random
+import zlib
 
-from wagecast.llm.repeats import LENGTH, remove_repeats
+import numpy as np
+
+from wagecast.llm.repeats import ENTRIES, LENGTH, Entries, phrases, remove_repeats
 
 
 def expected(docs):
@@ -31,3 +34,15 @@ def test_every_repeat(spark):
     docs = [(i, "".join(piece() for _ in range(6))) for i in range(60)]
     found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(5))
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found.collect()} == expected(docs)
+
+
+def test_entries_pack_tightly():
+    draw = np.random.default_rng(5)
+    texts = [draw.integers(97, 123, 3000, np.uint8) for _ in range(200)]
+    entries = Entries((trigger, phrase, np.full(len(start), doc), start, length)
+                      for doc, text in enumerate(texts) for trigger, phrase, start, length in [phrases(text)])
+    entries.settle()
+    n = len(entries.columns[0])
+    packed = b"".join(b"".join(row[2:]) for row in entries.packed(np.ones(n, bool), ENTRIES, 4))
+    # Two hashes and a place; the documents' ids and the numbers of strings add little.
+    assert len(zlib.compress(packed, 1)) < 20 * n

@@ -40,7 +40,8 @@ SEVERAL = 0
 # Packed rows of three kinds: entries to compare with those of other batches, dealt by key; repeats and phrases that
 # are still open, dealt by document.
 ROWS = "bucket int, kind string, keys binary, phrases binary, docs binary, starts binary, lengths binary"
-PACKED = {"keys": "<u8", "phrases": "<u8", "docs": "<i8", "starts": "<i4", "lengths": "<i4"}
+# A phrase has at most LENGTH - GRAM + 1 strings, so a byte holds their number.
+PACKED = {"keys": "<u8", "phrases": "<u8", "docs": "<i8", "starts": "<i4", "lengths": "u1"}
 ENTRIES, REPEATS, OPEN = "entries", "repeats", "open"
 
 
@@ -126,8 +127,9 @@ class Entries:
         """One row for each bucket of chosen entries."""
         dealt_by = self.columns[0] if kind == ENTRIES else self.columns[2].astype(np.uint64)
         bucket = (dealt_by[chosen] % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        columns = [c[chosen][order] for c in self.columns]
+        # In the order of the documents, whose ids then compress to little.
+        order = np.lexsort((self.columns[3][chosen], self.columns[2][chosen], bucket))
+        columns = [c[chosen][order].astype(kind) for c, kind in zip(self.columns, PACKED.values())]
         found, first = np.unique(bucket[order], return_index=True)
         for b, low, high in zip(found, first, [*first[1:], len(bucket)]):
             packed = [c[low:high].tobytes() for c in columns]
@@ -212,7 +214,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
 def _places(starts: bytes, lengths: bytes) -> np.ndarray:
     """Every place in the runs given by packed starts and lengths, in order."""
-    start, length = np.frombuffer(starts, "<i4").astype(np.int64), np.frombuffer(lengths, "<i4")
+    start, length = [np.frombuffer(b, PACKED[name]).astype(np.int64) for name, b in (("starts", starts), ("lengths", lengths))]
     before = np.repeat(np.cumsum(length) - length, length)
     return np.unique(np.repeat(start, length) + np.arange(length.sum()) - before)
 
