@@ -46,3 +46,17 @@ def test_entries_pack_tightly():
     packed = b"".join(b"".join(row[2:]) for row in entries.packed(np.ones(n, bool), ENTRIES, 4))
     # Two hashes and a place; the documents' ids and the numbers of strings add little.
     assert len(zlib.compress(packed, 1)) < 20 * n
+
+
+def test_texts_are_shuffled_once(spark, tmp_path):
+    spark.range(50).selectExpr("id as doc_id", "repeat(cast(id % 7 as string), 200) as text").write.parquet(f"{tmp_path}/docs")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = remove_repeats(spark.read.parquet(f"{tmp_path}/docs"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan

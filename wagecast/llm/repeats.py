@@ -231,7 +231,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     numbered, last = with_own_ids(docs.select("doc_id", "text"))
-    data = numbered.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    # Every row has an id here. Said once more, both joins read the same rows, and the texts are shuffled once for both.
+    data = numbered.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     places = repeated_strings(data)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
